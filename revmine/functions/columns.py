@@ -9,6 +9,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def hex_prefix_int(col: Column | str, digits: int = 7) -> Column:
@@ -41,7 +42,7 @@ def is_header_row(*cols: str) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _repr_doubles(values: pd.Series) -> pd.Series:
     return values.map(lambda v: None if pd.isna(v) else repr(float(v)))
 

@@ -37,9 +37,9 @@ def normalise(value, digits: int = 6):
     if isinstance(value, (np.integer,)):
         return int(value)
     if isinstance(value, dict):
-        return tuple(normalise(v, digits) for v in value.values())
+        return tuple(sorted((str(k), normalise(v, digits)) for k, v in value.items()))
     if hasattr(value, "asDict"):
-        return tuple(normalise(v, digits) for v in value)
+        return tuple(sorted((str(k), normalise(v, digits)) for k, v in value.asDict().items()))
     if isinstance(value, (list, tuple, np.ndarray)):
         return tuple(normalise(v, digits) for v in value)
     if isinstance(value, dt.datetime):
