@@ -25,28 +25,38 @@ from revmine.operators.pairs import pairs_within_groups
 PRIME = 2**31 - 1
 
 
-def index_ids(df: DataFrame, col: str, idx_col: str = "idx") -> DataFrame:
-    """Number the distinct values of ``col`` 0..n-1 in binary string order.
+def ordered_index(df: DataFrame, order: list, idx_col: str = "idx") -> DataFrame:
+    """Adds ``idx_col``: each row's 0-based position in the order of ``order``.
 
-    The ids are range-partitioned and numbered within each partition; a
-    partition's offset is the number of ids in the partitions before it (a
-    table with one row per partition). The number of an id is its position in
-    sorted order, so a rerun gives the same numbers however the data is split.
+    Rows are range-partitioned on the order and numbered within each
+    partition; a partition's offset is the number of rows in the partitions
+    before it, from a table with one row per partition. No step gathers the
+    data into one task. The order should be unique for stable numbers.
     """
-    ids = df.select(col).distinct().repartitionByRange(col)
-    local = ids.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("_part").orderBy(col)) - 1
+    cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    local = (
+        df.repartitionByRange(*cols)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.row_number().over(Window.partitionBy("_part").orderBy(*cols)) - 1)
+        .checkpoint()
     )
-    local = local.checkpoint()
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: a small, bounded table.
     offsets = sizes.withColumn(
         "_offset",
         F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     ).select("_part", "_offset")
-    return local.join(F.broadcast(offsets), "_part").select(
-        col, (F.col("_offset") + F.col("_pos")).cast("bigint").alias(idx_col)
-    )
+    return local.join(F.broadcast(offsets), "_part").withColumn(
+        idx_col, (F.col("_offset") + F.col("_pos")).cast("bigint")
+    ).drop("_part", "_pos", "_offset")
+
+
+def index_ids(df: DataFrame, col: str, idx_col: str = "idx") -> DataFrame:
+    """Number the distinct values of ``col`` 0..n-1 in binary string order.
+
+    The number of an id is its position in sorted order, so a rerun gives the
+    same numbers however the data is split.
+    """
+    return ordered_index(df.select(col).distinct(), [col], idx_col).select(col, idx_col)
 
 
 def minhash_coefficients(n_hashes: int = 40, seed: int = 0) -> list[tuple[int, int]]:
