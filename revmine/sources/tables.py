@@ -15,6 +15,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_source(folder: str, name: str) -> str:
+    """A path pattern a file stream source can watch for table ``name``.
+
+    File stream sources watch a folder or a glob, not a single file, so the
+    pattern matches the table's file (or folder of parts) and nothing else.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder`` under its declared schema."""
     schema = TABLE_SCHEMAS.get(name)
