@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revmine.plans.review_jobs import CURRENT_REVIEWS_CTE
 from revmine.session import job_path
 from revmine.sources import ingest
+from revmine.streaming.reviews import ReviewStreamTables
 from revmine.sources.tables import read_businesses, read_interactions, read_raw_ratings, read_reviews
 
 
@@ -33,6 +35,23 @@ WHERE review_id IS NOT NULL AND length(trim(review_id)) > 0
 """
 
 
+def reviews_current_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merge the review deliveries into the persistent current-reviews table; return it.
+
+    The table keeps one row per review_id, the delivery with the latest
+    ``ingested_at``; running the job again merges the same deliveries again
+    and leaves the table as it was.
+    """
+    tables = ReviewStreamTables(target or job_path(spark, "reviews_current_upsert"))
+    tables.merge_next(read_reviews(spark, folder))
+    return tables.read_current(spark)
+
+
+REVIEWS_CURRENT_UPSERT_SQL = f"""WITH {CURRENT_REVIEWS_CTE}
+SELECT review_id, user_id, business_id, stars, useful, funny, cool, text, date, ingested_at FROM current_reviews
+"""
+
+
 def businesses_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the business catalogue keyed by business; quarantine missing or repeated keys."""
     base = target or job_path(spark, "businesses_ingest")

@@ -16,31 +16,32 @@ marker exists.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revmine.session import local_path
 from revmine.sources.schemas import BUSINESSES, REVIEWS
 
 REVIEW_COLUMNS = [f.name for f in REVIEWS.fields]
 
 
-def _versions(root: str) -> list[int]:
-    path = local_path(root)
-    if path is None or not os.path.isdir(path):
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    """Committed versions under ``root``, listed through the Hadoop file system of its scheme."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
         return []
     out = []
-    for name in os.listdir(path):
-        if name.startswith("v=") and os.path.exists(os.path.join(path, name, "_SUCCESS")):
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             out.append(int(name[2:]))
     return sorted(out)
 
 
-def latest_version(root: str, before: int | None = None) -> int | None:
+def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
     """The newest committed version (optionally older than ``before``)."""
-    found = [v for v in _versions(root) if before is None or v < before]
+    found = [v for v in _versions(spark, root) if before is None or v < before]
     return found[-1] if found else None
 
 
@@ -76,7 +77,7 @@ class ReviewStreamTables:
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = latest_version(self.current, before=batch_id)
+        prev = latest_version(spark, self.current, before=batch_id)
         current = read_version(spark, self.current, prev, REVIEWS.simpleString()[7:-1]).select(*REVIEW_COLUMNS)
         incoming = latest_per_review(batch.select(*REVIEW_COLUMNS))
         stored = current.select("review_id", F.col("ingested_at").alias("_stored_at"))
@@ -92,7 +93,7 @@ class ReviewStreamTables:
             "business_id", _day().alias("day"), F.col("_sign").cast("bigint").alias("n_reviews"),
             (F.col("_sign") * F.col("stars")).alias("star_sum"),
         )
-        daily_prev = read_version(spark, self.daily, latest_version(self.daily, before=batch_id), DAILY_SCHEMA)
+        daily_prev = read_version(spark, self.daily, latest_version(spark, self.daily, before=batch_id), DAILY_SCHEMA)
         (
             daily_prev.select("business_id", "day", "n_reviews", "star_sum").unionByName(deltas)
             .groupBy("business_id", "day")
@@ -104,7 +105,7 @@ class ReviewStreamTables:
             located = self.businesses.select("business_id", "state").where(
                 F.col("state").isNotNull() & (F.col("state") != ""))
             state_deltas = deltas.join(located, "business_id").select("state", "n_reviews", "star_sum")
-            states_prev = read_version(spark, self.states, latest_version(self.states, before=batch_id),
+            states_prev = read_version(spark, self.states, latest_version(spark, self.states, before=batch_id),
                                        STATE_SCHEMA)
             (
                 states_prev.select("state", "n_reviews", "star_sum").unionByName(state_deltas)
@@ -115,17 +116,29 @@ class ReviewStreamTables:
             )
         newer.unpersist()
 
+    def merge_next(self, batch: DataFrame) -> int:
+        """Merge one delivery batch as the next version; returns that version.
+
+        Only a strictly newer delivery replaces a stored review, so the result
+        does not depend on batch order, and merging a batch again changes
+        nothing.
+        """
+        last = latest_version(batch.sparkSession, self.current)
+        version = 0 if last is None else last + 1
+        self.merge(batch, version)
+        return version
+
     def read_current(self, spark: SparkSession) -> DataFrame:
-        return read_version(spark, self.current, latest_version(self.current),
+        return read_version(spark, self.current, latest_version(spark, self.current),
                             REVIEWS.simpleString()[7:-1]).select(*REVIEW_COLUMNS)
 
     def read_daily(self, spark: SparkSession) -> DataFrame:
-        daily = read_version(spark, self.daily, latest_version(self.daily), DAILY_SCHEMA)
+        daily = read_version(spark, self.daily, latest_version(spark, self.daily), DAILY_SCHEMA)
         return daily.select("business_id", "day", "n_reviews", "star_sum",
                             (F.col("star_sum") / F.col("n_reviews")).alias("mean_stars"))
 
     def read_states(self, spark: SparkSession) -> DataFrame:
-        states = read_version(spark, self.states, latest_version(self.states), STATE_SCHEMA)
+        states = read_version(spark, self.states, latest_version(spark, self.states), STATE_SCHEMA)
         return states.select("state", "n_reviews", "star_sum",
                              (F.col("star_sum") / F.col("n_reviews")).alias("stars"))
 

@@ -69,3 +69,22 @@ def test_businesses_with_repeated_keys_are_quarantined(spark, tmp_path):
     df = spark.createDataFrame([("a", "x"), ("a", "y"), ("", "z"), ("b", None)], "business_id string, state string")
     tagged = ingest.tag_businesses(df)
     assert {r.business_id for r in tagged.where(F.col("reject_reason").isNull()).collect()} == {"b"}
+
+
+def test_upsert_independent_of_batch_order_and_repeats(spark, odd, tmp_path):
+    from revmine.streaming.reviews import ReviewStreamTables
+    from revmine.sources.tables import read_reviews
+
+    reviews = read_reviews(spark, odd)
+    parts = reviews.randomSplit([1.0, 1.0, 1.0], seed=7)
+    tables = ReviewStreamTables(str(tmp_path / "upsert"))
+    for part in [parts[2], parts[0], parts[2], parts[1]]:
+        tables.merge_next(part)
+    assert_same_rows(tables.read_current(spark), odd, J.REVIEWS_CURRENT_UPSERT_SQL)
+
+
+def test_upsert_job_rerun(spark, sf001, tmp_path):
+    first = J.reviews_current_upsert(spark, sf001, target=str(tmp_path / "u")).count()
+    again = J.reviews_current_upsert(spark, sf001, target=str(tmp_path / "u"))
+    assert again.count() == first
+    assert_same_rows(again, sf001, J.REVIEWS_CURRENT_UPSERT_SQL)
