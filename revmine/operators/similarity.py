@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from revmine.functions.columns import hex_prefix_int
 from revmine.operators.pairs import pairs_within_groups
+from revmine.session import checkpoint_root
 
 PRIME = 2**31 - 1
 
@@ -33,6 +34,7 @@ def ordered_index(df: DataFrame, order: list, idx_col: str = "idx") -> DataFrame
     before it, from a table with one row per partition. No step gathers the
     data into one task. The order should be unique for stable numbers.
     """
+    checkpoint_root(df.sparkSession)
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     local = (
         df.repartitionByRange(*cols)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from revmine.operators import recommend as C
 from revmine.plans.ingest_jobs import CLEAN_RATINGS_CTE
-from revmine.session import job_path
+from revmine.session import checkpoint_root, job_path
 from revmine.sources import sinks
 from revmine.sources.ingest import clean_ratings
 from revmine.sources.tables import read_raw_ratings
@@ -23,6 +23,7 @@ ITEM_NEIGHBOURS = 5
 
 
 def _ratings(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    checkpoint_root(spark)
     train = clean_ratings(read_raw_ratings(spark, folder, "train"), "train").persist()
     test = clean_ratings(read_raw_ratings(spark, folder, "test"), "test").persist()
     return train, test
