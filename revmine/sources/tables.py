@@ -48,3 +48,29 @@ def read_interactions(spark: SparkSession, folder: str) -> DataFrame:
 def read_raw_ratings(spark: SparkSession, folder: str, split: str) -> DataFrame:
     """``split`` is ``train`` or ``test``."""
     return read_table(spark, folder, f"{split}_ratings")
+
+
+def read_json_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """JSON-lines export of ``reviews`` or ``businesses`` under its declared schema.
+
+    ``FAILFAST`` makes a malformed line or a value of the wrong type fail the
+    scan instead of turning into nulls.
+    """
+    return spark.read.schema(TABLE_SCHEMAS[name]).option("mode", "FAILFAST").json(path)
+
+
+def read_csv_export(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """CSV export of ``interactions`` or a rating file, with a header line.
+
+    The first header line is skipped by the reader; header lines repeated
+    where exports were concatenated are later dropped by the cleaning steps.
+    Values stay text until cast (ratings are parsed by the rating cleaner).
+    """
+    return (
+        spark.read.schema(TABLE_SCHEMAS[name])
+        .option("header", True)
+        .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
