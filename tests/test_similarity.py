@@ -62,3 +62,9 @@ def test_similar_businesses_csv(spark, sf001, tmp_path):
     assert lines[0] == "business_id_1,business_id_2,similarity"
     keys = [tuple(line.split(",")[:2]) for line in lines[1:]]
     assert keys == sorted(keys) and len(keys) > 0
+
+
+def test_lsh_pairs_are_a_subset_of_exact_pairs(spark, sf001):
+    found = {(r.business_id_1, r.business_id_2) for r in J.similar_businesses(spark, sf001).collect()}
+    exact = {(r.business_id_1, r.business_id_2) for r in J.exact_similar_businesses(spark, sf001).collect()}
+    assert found and found <= exact
