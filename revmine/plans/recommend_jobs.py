@@ -172,7 +172,7 @@ def recommender_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB), stating each formula directly over the cleaned ratings.
+# Equivalent SQL (DuckDB), stating each formula directly over the cleaned ratings.
 # ---------------------------------------------------------------------------
 
 BASE_CTE = f"""{CLEAN_RATINGS_CTE},

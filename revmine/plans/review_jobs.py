@@ -1,6 +1,6 @@
 """Review statistics jobs: each reads a table folder and returns a DataFrame.
 
-Each job has a reference SQL text beside it (``*_SQL``), written for DuckDB
+Each job has an equivalent SQL text beside it (``*_SQL``), written for DuckDB
 over the same tables registered as views under their own names; the tests
 compare the two.
 """
