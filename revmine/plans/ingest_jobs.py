@@ -1,7 +1,8 @@
 """Ingestion jobs: validate the raw exports and write clean tables.
 
-Tables and quarantine folders go below the job's folder under the output root
-unless a target is given; all writes overwrite, so a rerun is idempotent.
+Each run writes its tables and quarantine folders to a new run folder below
+the given target (or the job's folder under the output root), so a rerun
+never changes or removes the tables of an earlier run.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revmine.plans.review_jobs import CURRENT_REVIEWS_CTE
-from revmine.session import job_path
+from revmine.session import job_path, run_path
 from revmine.sources import ingest
 from revmine.streaming.reviews import ReviewStreamTables
 from revmine.sources.tables import read_businesses, read_interactions, read_raw_ratings, read_reviews
@@ -17,7 +18,7 @@ from revmine.sources.tables import read_businesses, read_interactions, read_raw_
 
 def reviews_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Validate every review row; write accepted rows (with ``event_time``) and quarantine the rest."""
-    base = target or job_path(spark, "reviews_ingest")
+    base = run_path(spark, "reviews_ingest", target)
     return ingest.ingest_reviews(read_reviews(spark, folder), f"{base}/reviews", f"{base}/quarantine")
 
 
@@ -54,7 +55,7 @@ SELECT review_id, user_id, business_id, stars, useful, funny, cool, text, date,
 
 def businesses_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the business catalogue keyed by business; quarantine missing or repeated keys."""
-    base = target or job_path(spark, "businesses_ingest")
+    base = run_path(spark, "businesses_ingest", target)
     return ingest.ingest_businesses(read_businesses(spark, folder), f"{base}/businesses", f"{base}/quarantine")
 
 
@@ -67,7 +68,7 @@ WHERE business_id IS NOT NULL AND length(trim(business_id)) > 0
 
 def interactions_clean(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write one row per distinct interaction, stray header lines dropped."""
-    base = target or job_path(spark, "interactions_clean")
+    base = run_path(spark, "interactions_clean", target)
     return ingest.write_interactions(read_interactions(spark, folder), f"{base}/interactions")
 
 
@@ -79,7 +80,7 @@ WHERE NOT (user_id = 'user_id' AND business_id = 'business_id')
 
 def ratings_clean(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Typed training and held-out ratings; bad stars quarantined with their raw text."""
-    base = target or job_path(spark, "ratings_clean")
+    base = run_path(spark, "ratings_clean", target)
     return ingest.ingest_ratings(
         read_raw_ratings(spark, folder, "train"),
         read_raw_ratings(spark, folder, "test"),

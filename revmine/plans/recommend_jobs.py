@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from revmine.operators import recommend as C
 from revmine.plans.ingest_jobs import CLEAN_RATINGS_CTE
-from revmine.session import checkpoint_root, job_path
+from revmine.session import checkpoint_root, run_path
 from revmine.sources import sinks
 from revmine.sources.ingest import clean_ratings
 from revmine.sources.tables import read_raw_ratings
@@ -32,7 +32,7 @@ def _ratings(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 def _write_predictions(spark: SparkSession, name: str, predictions: DataFrame, test: DataFrame,
                        output: str | None) -> DataFrame:
     """Write ``user_id,business_id,prediction`` as CSV and the error as JSON; return the predictions."""
-    base = output or job_path(spark, name)
+    base = output or run_path(spark, name)
     predictions = predictions.checkpoint()
     sinks.write_csv(predictions, f"{base}/predictions", ["user_id", "business_id"],
                     ["user_id", "business_id", "prediction"])

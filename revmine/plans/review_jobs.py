@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revmine.operators import reviews as R
-from revmine.session import job_path
+from revmine.session import run_path
 from revmine.sources import sinks
 from revmine.sources.tables import read_businesses, read_reviews
 
@@ -184,7 +184,7 @@ def state_star_ranking(spark: SparkSession, folder: str, output: str | None = No
     """
     ranked = R.rank_states(R.avg_stars_by_state(_current(spark, folder), read_businesses(spark, folder)))
     ranked = ranked.select("state", "stars", "rank").persist()
-    sinks.write_csv(ranked, output or job_path(spark, "state_star_ranking"), ["rank"], ["state", "stars"])
+    sinks.write_csv(ranked, output or run_path(spark, "state_star_ranking"), ["rank"], ["state", "stars"])
     return ranked
 
 
@@ -198,7 +198,7 @@ FROM state_means
 def review_profile(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The one-record review profile, also written as one JSON object."""
     profile = R.review_profile(_current(spark, folder)).persist()
-    sinks.write_json_object(profile, output or job_path(spark, "review_profile"))
+    sinks.write_json_object(profile, output or run_path(spark, "review_profile"))
     return profile
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -82,3 +84,14 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def run_path(spark: SparkSession, name: str, base: str | None = None) -> str:
+    """A new folder for one run of a job: ``<base or output root/name>/run-<time>-<id>``.
+
+    Jobs never overwrite or delete earlier output: each run writes below a
+    folder of its own, so a rerun leaves the tables of earlier runs as they were.
+    """
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    parent = base.rstrip("/") if base else job_path(spark, name)
+    return f"{parent}/run-{stamp}-{uuid.uuid4().hex[:8]}"

@@ -2,8 +2,7 @@
 
 Each loader tags every row with the first rule it breaks (``reject_reason``),
 writes accepted rows as a table and rejected rows, with their reason, to a
-quarantine folder. Writes overwrite their targets, so rerunning a load over
-the same input leaves the same tables.
+quarantine folder. Targets must be new folders; nothing is overwritten.
 
 The cleaning steps (:func:`clean_interactions`, :func:`clean_ratings`) are
 also the first step of the mining jobs, which read the raw exports directly.
@@ -74,8 +73,8 @@ def ingest_reviews(reviews: DataFrame, table_path: str, quarantine_path: str) ->
     gain ``event_time``. Returns the written table as read back.
     """
     tagged = tag_reviews(reviews).persist()
-    tagged.where(F.col(REASON).isNotNull()).write.mode("overwrite").parquet(quarantine_path)
-    tagged.where(F.col(REASON).isNull()).select(*REVIEW_TABLE_COLUMNS).write.mode("overwrite").parquet(table_path)
+    tagged.where(F.col(REASON).isNotNull()).write.mode("errorifexists").parquet(quarantine_path)
+    tagged.where(F.col(REASON).isNull()).select(*REVIEW_TABLE_COLUMNS).write.mode("errorifexists").parquet(table_path)
     tagged.unpersist()
     return reviews.sparkSession.read.parquet(table_path)
 
@@ -94,8 +93,8 @@ def tag_businesses(businesses: DataFrame) -> DataFrame:
 def ingest_businesses(businesses: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Write the catalogue keyed by business, every column as stored."""
     tagged = tag_businesses(businesses).persist()
-    tagged.where(F.col(REASON).isNotNull()).write.mode("overwrite").parquet(quarantine_path)
-    tagged.where(F.col(REASON).isNull()).drop(REASON).write.mode("overwrite").parquet(table_path)
+    tagged.where(F.col(REASON).isNotNull()).write.mode("errorifexists").parquet(quarantine_path)
+    tagged.where(F.col(REASON).isNull()).drop(REASON).write.mode("errorifexists").parquet(table_path)
     tagged.unpersist()
     return businesses.sparkSession.read.parquet(table_path)
 
@@ -111,7 +110,7 @@ def clean_interactions(interactions: DataFrame) -> DataFrame:
 
 
 def write_interactions(interactions: DataFrame, table_path: str) -> DataFrame:
-    clean_interactions(interactions).write.mode("overwrite").parquet(table_path)
+    clean_interactions(interactions).write.mode("errorifexists").parquet(table_path)
     return interactions.sparkSession.read.parquet(table_path)
 
 
@@ -157,8 +156,8 @@ def ingest_ratings(train_raw: DataFrame, test_raw: DataFrame, table_path: str, q
     (
         tagged.where(F.col(REASON).isNotNull())
         .select("split", "user_id", "business_id", F.col("stars").alias("raw_stars"), REASON)
-        .write.mode("overwrite").parquet(quarantine_path)
+        .write.mode("errorifexists").parquet(quarantine_path)
     )
-    accepted_ratings(tagged).write.mode("overwrite").partitionBy("split").parquet(table_path)
+    accepted_ratings(tagged).write.mode("errorifexists").partitionBy("split").parquet(table_path)
     tagged.unpersist()
     return train_raw.sparkSession.read.parquet(table_path).select("split", "user_id", "business_id", "stars")

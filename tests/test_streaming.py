@@ -48,7 +48,7 @@ def test_review_feed_in_batches_with_restart(spark, odd, tmp_path):
     assert_same_rows(tables.read_daily(spark), odd, J.REVIEW_STREAM_DAILY_COUNTS_SQL)
     assert_same_rows(tables.read_states(spark), odd, J.REVIEW_STREAM_STATE_MEANS_SQL)
     # Replaying the last batch rewrites the same version: nothing changes.
-    last = max(int(p[2:]) for p in os.listdir(tmp_path / "state" / "daily") if p.startswith("v="))
+    last = max(int(p[2:].split(".")[0]) for p in os.listdir(tmp_path / "state" / "daily") if p.startswith("v="))
     before = sorted(tables.read_daily(spark).collect())
     tables.merge(spark.read.parquet(staged[-1]), last)
     assert sorted(tables.read_daily(spark).collect()) == before
