@@ -12,6 +12,7 @@ import os
 import tempfile
 import time
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -95,3 +96,29 @@ def run_path(spark: SparkSession, name: str, base: str | None = None) -> str:
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     parent = base.rstrip("/") if base else job_path(spark, name)
     return f"{parent}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers that run its pandas steps.
+
+    Zips the installed package once per Spark application and adds it with
+    ``addPyFile``, so grouped pandas functions work on executors whatever
+    their working folder, as when submitting with ``--py-files``.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="revmine-pyfiles-"), "revmine.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    z.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
