@@ -43,7 +43,7 @@ def reviews_current_upsert(spark: SparkSession, folder: str, target: str | None
     ``ingested_at``; running the job again merges the same deliveries again
     and leaves the table as it was.
     """
-    tables = ReviewStreamTables(target or job_path(spark, "reviews_current_upsert"))
+    tables = ReviewStreamTables(target or job_path(spark, "reviews_current_upsert"), daily=False)
     tables.merge_next(read_reviews(spark, folder))
     return tables.read_current(spark)
 

@@ -18,7 +18,8 @@ from revmine.streaming.reviews import run_review_stream
 
 def review_stream_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Current version of every review, merged from the feed batch by batch."""
-    tables = run_review_stream(spark, stream_source(folder, "reviews"), root or job_path(spark, "review_stream_upsert"))
+    tables = run_review_stream(spark, stream_source(folder, "reviews"), root or job_path(spark, "review_stream_upsert"),
+                               daily=False)
     return tables.read_current(spark)
 
 
@@ -33,7 +34,7 @@ def review_stream_state_means(spark: SparkSession, folder: str, root: str | None
     """Review-weighted mean stars per state, kept current from the feed."""
     tables = run_review_stream(spark, stream_source(folder, "reviews"),
                                root or job_path(spark, "review_stream_state_means"),
-                               businesses=read_businesses(spark, folder))
+                               businesses=read_businesses(spark, folder), daily=False)
     return tables.read_states(spark)
 
 

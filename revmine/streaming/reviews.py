@@ -79,8 +79,9 @@ def _day(col: str = "date") -> F.Column:
 class ReviewStreamTables:
     """The tables a review stream maintains, below one root folder."""
 
-    def __init__(self, root: str, businesses: DataFrame | None = None):
+    def __init__(self, root: str, businesses: DataFrame | None = None, daily: bool = True):
         self.root = root.rstrip("/")
+        self.with_daily = daily
         self.current = f"{self.root}/current"
         self.daily = f"{self.root}/daily"
         self.states = f"{self.root}/states"
@@ -89,7 +90,8 @@ class ReviewStreamTables:
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch as version ``batch_id``; a batch already committed is skipped."""
         spark = batch.sparkSession
-        roots = [self.current, self.daily] + ([self.states] if self.businesses is not None else [])
+        roots = ([self.current] + ([self.daily] if self.with_daily else [])
+                 + ([self.states] if self.businesses is not None else []))
         if all(batch_id in _versions(spark, r) for r in roots):
             return
         current = read_version(spark, latest_version(spark, self.current, before=batch_id),
@@ -127,7 +129,8 @@ class ReviewStreamTables:
                 .where(F.col("n_reviews") != 0)
             )
         # Aggregates first: a version of the current table marks the batch as merged.
-        daily.write.mode("errorifexists").parquet(_new_version(self.daily, batch_id))
+        if self.with_daily:
+            daily.write.mode("errorifexists").parquet(_new_version(self.daily, batch_id))
         if states is not None:
             states.write.mode("errorifexists").parquet(_new_version(self.states, batch_id))
         merged.write.mode("errorifexists").parquet(_new_version(self.current, batch_id))
@@ -169,13 +172,13 @@ def review_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
 
 
 def run_review_stream(spark: SparkSession, source: str, root: str, businesses: DataFrame | None = None,
-                      max_files_per_trigger: int | None = None) -> ReviewStreamTables:
+                      max_files_per_trigger: int | None = None, daily: bool = True) -> ReviewStreamTables:
     """Process everything available in the feed, merging each batch; returns the tables.
 
     The streaming checkpoint sits in ``root/_checkpoint``; running again
     resumes after the last committed batch.
     """
-    tables = ReviewStreamTables(root, businesses)
+    tables = ReviewStreamTables(root, businesses, daily)
     query = (
         review_stream(spark, source, max_files_per_trigger)
         .writeStream.foreachBatch(tables.merge)
