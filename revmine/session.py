@@ -78,15 +78,6 @@ def job_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark)] + [p.strip("/") for p in parts])
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path of a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
-
-
 def run_path(spark: SparkSession, name: str, base: str | None = None) -> str:
     """A new folder for one run of a job: ``<base or output root/name>/run-<time>-<id>``.
 

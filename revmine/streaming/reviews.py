@@ -22,7 +22,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revmine.sources.schemas import BUSINESSES, REVIEWS
+from revmine.sources.schemas import REVIEWS
 
 REVIEW_COLUMNS = [f.name for f in REVIEWS.fields]
 
@@ -189,6 +189,3 @@ def run_review_stream(spark: SparkSession, source: str, root: str, businesses: D
     query.awaitTermination()
     return tables
 
-
-def read_businesses_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(BUSINESSES).parquet(path)
