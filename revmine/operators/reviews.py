@@ -73,37 +73,53 @@ def review_profile(reviews: DataFrame, k: int = 20) -> DataFrame:
     """The one-row profile of a review table.
 
     Columns ``n_review_useful, n_review_5_star, n_characters, n_user,
-    top20_user, n_business, top20_business``. The scalar statistics come from
-    one aggregate; the two top-k lists hold at most k rows each, and the three
-    parts are folded into one row by a union and a global aggregate, without
-    a join.
+    top20_user, n_business, top20_business``. One grouping-sets aggregation
+    reads the reviews once and yields per-user counts, per-business counts
+    and the overall statistics together; that result (one row per user and
+    per business) is checkpointed, and the counts and top-k lists are taken
+    from it. The parts are folded into one row by a union and a global
+    aggregate, without a join.
     """
-    stats = reviews.agg(
-        F.count_if(F.col("useful") > 0).alias("n_review_useful"),
-        F.count_if(F.col("stars") == 5.0).alias("n_review_5_star"),
-        F.coalesce(F.max(F.length("text")), F.lit(0)).cast("int").alias("n_characters"),
-        F.count_distinct("user_id").alias("n_user"),
-        F.count_distinct("business_id").alias("n_business"),
+    from revmine.session import checkpoint_root
+
+    checkpoint_root(reviews.sparkSession)
+    per_key = (
+        reviews.groupingSets([["user_id"], ["business_id"], []], "user_id", "business_id")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col("useful") > 0).alias("_useful"),
+            F.count_if(F.col("stars") == 5.0).alias("_five"),
+            F.max(F.length("text")).alias("_longest"),
+            F.grouping_id().alias("_set"),
+        )
+        .checkpoint()
+    )
+    # grouping_id sets a bit for each column aggregated away: 1 per user, 2 per business, 3 overall.
+    users = per_key.where(F.col("_set") == 1).select("user_id", "n")
+    businesses = per_key.where(F.col("_set") == 2).select("business_id", "n")
+    overall = per_key.where(F.col("_set") == 3).select(
+        F.col("_useful").alias("n_review_useful"),
+        F.col("_five").alias("n_review_5_star"),
+        F.coalesce(F.col("_longest"), F.lit(0)).cast("int").alias("n_characters"),
     )
-    users = top_reviewers(reviews, k)
-    businesses = top_businesses(reviews, k)
     entry = "struct<rank:int,id:string,n:bigint>"
     parts = (
-        stats.select(
+        overall.select(
             "*",
+            F.lit(None).cast("bigint").alias("n_user"),
+            F.lit(None).cast("bigint").alias("n_business"),
             F.lit(None).cast(entry).alias("_user"),
             F.lit(None).cast(entry).alias("_business"),
         )
+        .unionByName(users.agg(F.count(F.lit(1)).alias("n_user")), allowMissingColumns=True)
+        .unionByName(businesses.agg(F.count(F.lit(1)).alias("n_business")), allowMissingColumns=True)
         .unionByName(
-            users.select(
-                F.struct("rank", F.col("user_id").alias("id"), "n").alias("_user"),
-            ),
+            top_k(users, "user_id", k).select(F.struct("rank", F.col("user_id").alias("id"), "n").alias("_user")),
             allowMissingColumns=True,
         )
         .unionByName(
-            businesses.select(
-                F.struct("rank", F.col("business_id").alias("id"), "n").alias("_business"),
-            ),
+            top_k(businesses, "business_id", k).select(
+                F.struct("rank", F.col("business_id").alias("id"), "n").alias("_business")),
             allowMissingColumns=True,
         )
     )
@@ -113,12 +129,12 @@ def review_profile(reviews: DataFrame, k: int = 20) -> DataFrame:
         return F.transform(entries, lambda e: F.struct(e["id"].alias("id"), e["n"].alias("n")))
 
     return parts.agg(
-        F.max("n_review_useful").alias("n_review_useful"),
-        F.max("n_review_5_star").alias("n_review_5_star"),
-        F.max("n_characters").alias("n_characters"),
-        F.max("n_user").alias("n_user"),
+        F.coalesce(F.max("n_review_useful"), F.lit(0)).cast("bigint").alias("n_review_useful"),
+        F.coalesce(F.max("n_review_5_star"), F.lit(0)).cast("bigint").alias("n_review_5_star"),
+        F.coalesce(F.max("n_characters"), F.lit(0)).cast("int").alias("n_characters"),
+        F.coalesce(F.max("n_user"), F.lit(0)).cast("bigint").alias("n_user"),
         ordered("_user").alias("top20_user"),
-        F.max("n_business").alias("n_business"),
+        F.coalesce(F.max("n_business"), F.lit(0)).cast("bigint").alias("n_business"),
         ordered("_business").alias("top20_business"),
     )
 
