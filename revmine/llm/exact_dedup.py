@@ -57,18 +57,18 @@ def exact_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", ke
         rows.repartitionByRange("_start", "_salt")
         .select(
             "_id",
+            "_salt",
             F.sha2("_text", 256).alias("text_sha256"),
             F.row_number().over(equal.orderBy(order)).alias("_place"),
             F.count(F.lit(1)).over(equal.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_copies"),
         )
         .checkpoint()
     )
-    groups = (
-        runs.filter("_place = 1")
-        .groupBy("text_sha256")
-        .agg(best("_id").alias("keep_id"), F.sum("_copies").alias("group_size"))
-    )
-    return runs.join(groups, "text_sha256").select(
+    heads = runs.filter("_place = 1")
+    groups = heads.groupBy("text_sha256").agg(best("_id").alias("keep_id"), F.sum("_copies").alias("group_size"))
+    # at most SALTS rows for each text, so that copies of one text don't meet in the last join either
+    found = heads.select("text_sha256", "_salt").join(groups, "text_sha256")
+    return runs.join(found, ["text_sha256", "_salt"]).select(
         F.col("_id").alias(id),
         "keep_id",
         "group_size",

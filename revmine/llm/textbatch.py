@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from revmine.session import ship_package
 
 #: Bytes of text that a vectorised step handles at once. One longer text is handled alone.
-STEP_BYTES = 2_000_000
+STEP_BYTES = 500_000
 
 
 def read_documents(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:

@@ -121,7 +121,7 @@ class WordCodec:
     def clear(self) -> None:
         self.keys = np.zeros(self.slots, np.uint64)
         self.entry = np.zeros(self.slots, np.int32)
-        self.begin, self.count = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
+        self.begin, self.count = np.zeros(1 << 16, np.int32), np.zeros(1 << 16, np.int32)
         self.ids = np.zeros(1 << 18, np.uint32)
         self.words = self.used = 0
 
@@ -183,7 +183,7 @@ class WordCodec:
             text = data.tobytes()
             self.learn(new, [text[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)])
             entries = self.find(keys)
-        counts = self.count[entries]
+        counts = self.count[entries].astype(np.int64)
         upto = np.concatenate(([0], np.cumsum(counts)))
         source = np.repeat(self.begin[entries] - upto[:-1], counts) + np.arange(upto[-1])
         return self.ids[source], upto[first]
