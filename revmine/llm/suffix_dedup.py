@@ -23,7 +23,7 @@ other, by refining the classes of equal bytes before the anchors.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -254,9 +254,11 @@ def repeated_stretches(texts: DataFrame, length: int) -> DataFrame:
     return met.groupBy("id", "print").agg(F.collect_list(F.struct("first", "last")).alias("stretches"))
 
 
-def without_repeats(docs: DataFrame, length: int = 200, id: str = "doc_id", text: str = "text") -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 200, id: str = "doc_id", text: str = "text", carry: Sequence[str] = ()) -> DataFrame:
     """Remove every byte that a repeated passage covers: ``id``, n_bytes, n_removed, n_spans, kept (binary).
 
+    The columns named in ``carry`` come along in a struct named carried.
+
     A passage is repeated if its ``length`` bytes also begin anywhere else, in
     another text or in the same one, overlapping or not; all of its occurrences
     go. What repeats is judged on the texts as given. kept may end or begin
@@ -266,7 +268,7 @@ def without_repeats(docs: DataFrame, length: int = 200, id: str = "doc_id", text
     its row in the result.
     """
     checkpoint_root(docs.sparkSession)
-    rows = docs.select(F.coalesce(F.col(id).cast("long"), F.lit(-(1 << 63))).alias("id"), F.xxhash64(filled(text)).alias("print"), filled(text).alias("text"), F.col(id).isNull().alias("unnamed"))
+    rows = docs.select(F.coalesce(F.col(id).cast("long"), F.lit(-(1 << 63))).alias("id"), F.xxhash64(filled(text)).alias("print"), filled(text).alias("text"), F.col(id).isNull().alias("unnamed"), F.struct(F.lit(0).alias("_"), *carry).alias("carried"))
     stretches = repeated_stretches(rows.select("id", "print", "text").dropDuplicates(["id", "print"]), length)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -283,10 +285,11 @@ def without_repeats(docs: DataFrame, length: int = 200, id: str = "doc_id", text
                 gone = covered[1:]
                 out.append((len(own), int(gone.sum()), int((gone & ~covered[:-1]).sum()), own[~gone].tobytes()))
             columns = [pa.array([x[k] for x in out], pa.int64() if k < 3 else pa.binary()) for k in range(4)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["id", "n_bytes", "n_removed", "n_spans", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns, batch.column(3)], names=["id", "n_bytes", "n_removed", "n_spans", "kept", "carried"])
 
-    joined = rows.join(stretches, ["id", "print"], "left").select(F.when(~F.col("unnamed"), F.col("id")).alias("id"), "text", "stretches")
-    return joined.mapInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id)
+    joined = rows.join(stretches, ["id", "print"], "left").select(F.when(~F.col("unnamed"), F.col("id")).alias("id"), "text", "stretches", "carried")
+    out = joined.mapInArrow(cut, f"id long, n_bytes long, n_removed long, n_spans long, kept binary, carried {rows.schema['carried'].dataType.simpleString()}")
+    return out.select(F.col("id").alias(id), "n_bytes", "n_removed", "n_spans", "kept", *(["carried"] if carry else []))
 
 
 def repeats_report(spark: SparkSession, folder: str) -> DataFrame:

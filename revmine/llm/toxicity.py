@@ -185,6 +185,16 @@ def sampled_features(docs: DataFrame, labels: DataFrame, id: str, text: str) ->
     return row, np.concatenate(sets) if sets else np.zeros(0, np.uint64), found.column("toxic").to_numpy()
 
 
+def text_scores(column: pa.Array, keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The probability that each text is toxic, by the weights of its features."""
+    data, offsets = utf8(column)
+    margins = np.full(len(column), weights[-1])
+    for a, b in steps(offsets):
+        row, key = features(data, offsets[a : b + 1], keys)
+        margins[a:b] += np.bincount(row, weights[np.searchsorted(keys, key)], minlength=b - a)
+    return 1 / (1 + np.exp(-np.clip(margins, -30, 30)))
+
+
 def toxicity(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every row of ``docs``: ``id``, score (0 to 1), predicted (1 from 0.5 on).
 
@@ -197,18 +207,25 @@ def toxicity(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str =
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = utf8(batch.column(1))
-            margins = np.full(batch.num_rows, weights[-1])
-            for a, b in steps(offsets):
-                row, key = features(data, offsets[a : b + 1], keys)
-                margins[a:b] += np.bincount(row, weights[np.searchsorted(keys, key)], minlength=b - a)
-            scores = 1 / (1 + np.exp(-np.clip(margins, -30, 30)))
+            scores = text_scores(batch.column(1), keys, weights)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores), pa.array(scores >= 0.5).cast(pa.int32())], names=["id", "score", "predicted"])
 
     rows = docs.select(F.col(id).alias("id"), filled(text).alias("text"))
     return rows.mapInArrow(score, f"id {docs.schema[id].dataType.simpleString()}, score double, predicted int").withColumnRenamed("id", id)
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that aren't predicted toxic, with all their columns as they were."""
+    keys, weights = train(*sampled_features(docs, labels, id, text))
+    at = docs.columns.index(text)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(text_scores(batch.column(at), keys, weights) < 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents of a folder; a fifth of the labels is held out to measure the scores."""
     docs, labels = read_documents(spark, folder), read_documents(spark, folder, "labels")
