@@ -268,7 +268,7 @@ def without_repeats(docs: DataFrame, length: int = 200, id: str = "doc_id", text
     its row in the result.
     """
     checkpoint_root(docs.sparkSession)
-    rows = docs.select(F.coalesce(F.col(id).cast("long"), F.lit(-(1 << 63))).alias("id"), F.xxhash64(filled(text)).alias("print"), filled(text).alias("text"), F.col(id).isNull().alias("unnamed"), F.struct(F.lit(0).alias("_"), *carry).alias("carried"))
+    rows = docs.select(F.coalesce(F.col(id).cast("long"), F.lit(-(1 << 63))).alias("id"), F.crc32(filled(text).cast("binary")).alias("print"), filled(text).alias("text"), F.col(id).isNull().alias("unnamed"), F.struct(F.lit(0).alias("_"), *carry).alias("carried"))
     stretches = repeated_stretches(rows.select("id", "print", "text").dropDuplicates(["id", "print"]), length)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
