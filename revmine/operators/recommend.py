@@ -46,11 +46,15 @@ def business_means(train: DataFrame) -> DataFrame:
 
 
 def center_ratings(train: DataFrame) -> DataFrame:
-    """``user_id, business_id, stars, deviation``: stars minus the user's mean."""
-    means = user_means(train).select("user_id", "mean_stars")
-    return train.join(means, "user_id").select(
-        "user_id", "business_id", "stars", (F.col("stars") - F.col("mean_stars")).alias("deviation")
-    )
+    """``user_id, business_id, stars, deviation``: stars minus the user's mean.
+
+    The deviation is exactly 0 for a rating equal to the mean: whether it is gets
+    decided in decimals, since a mean of fractional stars is rarely exact.
+    """
+    exact = F.col("stars").cast("decimal(18,6)")
+    means = train.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"), F.sum(exact).alias("_sum"), F.avg("stars").alias("_mean"))
+    deviation = F.when(exact * F.col("_n") == F.col("_sum"), F.lit(0.0)).otherwise(F.col("stars") - F.col("_mean"))
+    return train.join(means, "user_id").select("user_id", "business_id", "stars", deviation.alias("deviation"))
 
 
 def cold_start_split(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -341,14 +345,21 @@ def _item_terms(train: DataFrame, test: DataFrame) -> DataFrame:
     )
 
 
+FLAT = 1e-11
+
+
 def _pearson(n: Column, sx: Column, sy: Column, sxx: Column, syy: Column, sxy: Column) -> Column:
-    """0 with no co-rater, null when a variance is 0, else the correlation."""
+    """0 with no co-rater, null when a variance is 0, else the correlation.
+
+    Equal fractional stars leave a rounding error instead of 0. It is far below
+    ``FLAT`` of the sum of squares, which any true variance exceeds.
+    """
     varx = n * sxx - sx * sx
     vary = n * syy - sy * sy
     cov = n * sxy - sx * sy
     return (
         F.when(n <= 0, F.lit(0.0))
-        .when((varx == 0) | (vary == 0), F.lit(None).cast("double"))
+        .when((varx <= FLAT * n * sxx) | (vary <= FLAT * n * syy), F.lit(None).cast("double"))
         .otherwise(cov / F.sqrt(varx * vary))
     )
 

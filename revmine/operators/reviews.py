@@ -37,8 +37,13 @@ def count_five_star_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def max_review_length(reviews: DataFrame) -> DataFrame:
-    """One row ``n_characters``: longest text in code points, 0 without text."""
-    return reviews.agg(F.coalesce(F.max(F.length("text")), F.lit(0)).cast("int").alias("n_characters"))
+    """One row ``n_characters``: longest text of a current review in code points, 0 without text.
+
+    Only the lengths go through the shuffle that finds current reviews.
+    """
+    return current_reviews(reviews.select("review_id", "ingested_at", F.length("text").alias("_length"))).agg(
+        F.coalesce(F.max("_length"), F.lit(0)).cast("int").alias("n_characters")
+    )
 
 
 def review_counts(reviews: DataFrame, by: str) -> DataFrame:

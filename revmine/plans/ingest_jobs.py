@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revmine.plans.review_jobs import CURRENT_REVIEWS_CTE
-from revmine.session import job_path, run_path
+from revmine.session import run_path, state_path
 from revmine.sources import ingest
 from revmine.streaming.reviews import ReviewStreamTables
-from revmine.sources.tables import read_businesses, read_interactions, read_raw_ratings, read_reviews
+from revmine.sources.tables import read_businesses, read_interactions, read_raw_ratings, read_reviews, table_path
 
 
 def reviews_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -43,7 +43,7 @@ def reviews_current_upsert(spark: SparkSession, folder: str, target: str | None
     ``ingested_at``; running the job again merges the same deliveries again
     and leaves the table as it was.
     """
-    tables = ReviewStreamTables(target or job_path(spark, "reviews_current_upsert"), daily=False)
+    tables = ReviewStreamTables(target or state_path(spark, "reviews_current_upsert", table_path(folder, "reviews")), daily=False)
     tables.merge_next(read_reviews(spark, folder))
     return tables.read_current(spark)
 

@@ -120,6 +120,12 @@ def user_cf_rmse(spark: SparkSession, folder: str) -> DataFrame:
     return C.prediction_error(C.predict_user_cf(train, test, USER_NEIGHBOURS), test)
 
 
+def user_cf_all_raters_rmse(spark: SparkSession, folder: str) -> DataFrame:
+    """Error of the all-raters user-based predictions, to compare with the 30-neighbour variant."""
+    train, test = _ratings(spark, folder)
+    return C.prediction_error(C.predict_user_cf_all(train, test), test)
+
+
 def item_similarity(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson weight between the target and each other business the user rated."""
     return C.item_similarity(*_ratings(spark, folder))
@@ -154,6 +160,12 @@ def item_cf_rmse(spark: SparkSession, folder: str) -> DataFrame:
     return C.prediction_error(C.predict_item_cf(train, test, ITEM_NEIGHBOURS), test)
 
 
+def item_cf_centered_rmse(spark: SparkSession, folder: str) -> DataFrame:
+    """Error of the centred item-based predictions."""
+    train, test = _ratings(spark, folder)
+    return C.prediction_error(C.predict_item_cf(train, test, ITEM_NEIGHBOURS, centered=True), test)
+
+
 def recommender_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """``method, n, rmse`` for ALS (warm pairs), user-based and item-based filtering."""
     train, test = _ratings(spark, folder)

@@ -51,7 +51,7 @@ SELECT CAST(count_if(stars = 5.0) AS BIGINT) AS n FROM current_reviews
 
 def max_review_length(spark: SparkSession, folder: str) -> DataFrame:
     """Longest current review text, in Unicode code points."""
-    return R.max_review_length(_current(spark, folder))
+    return R.max_review_length(read_reviews(spark, folder))
 
 
 MAX_REVIEW_LENGTH_SQL = f"""

@@ -10,15 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revmine.plans.review_jobs import CURRENT_REVIEWS_CTE
-from revmine.session import job_path
-from revmine.sources.tables import read_businesses, stream_source
+from revmine.session import state_path
+from revmine.sources.tables import read_businesses, stream_source, table_path
 from revmine.streaming.interactions import run_interaction_dedup
 from revmine.streaming.reviews import run_review_stream
 
 
 def review_stream_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Current version of every review, merged from the feed batch by batch."""
-    tables = run_review_stream(spark, stream_source(folder, "reviews"), root or job_path(spark, "review_stream_upsert"),
+    tables = run_review_stream(spark, stream_source(folder, "reviews"), root or state_path(spark, "review_stream_upsert", table_path(folder, "reviews")),
                                daily=False)
     return tables.read_current(spark)
 
@@ -26,14 +26,14 @@ def review_stream_upsert(spark: SparkSession, folder: str, root: str | None = No
 def review_stream_daily_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Per business and day: review count, star sum and mean, kept current from the feed."""
     tables = run_review_stream(spark, stream_source(folder, "reviews"),
-                               root or job_path(spark, "review_stream_daily_counts"))
+                               root or state_path(spark, "review_stream_daily_counts", table_path(folder, "reviews")))
     return tables.read_daily(spark)
 
 
 def review_stream_state_means(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Review-weighted mean stars per state, kept current from the feed."""
     tables = run_review_stream(spark, stream_source(folder, "reviews"),
-                               root or job_path(spark, "review_stream_state_means"),
+                               root or state_path(spark, "review_stream_state_means", table_path(folder, "reviews")),
                                businesses=read_businesses(spark, folder), daily=False)
     return tables.read_states(spark)
 
@@ -41,7 +41,7 @@ def review_stream_state_means(spark: SparkSession, folder: str, root: str | None
 def interactions_stream_dedup(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Each distinct user-business pair of the export, emitted once."""
     return run_interaction_dedup(spark, stream_source(folder, "interactions"),
-                                 root or job_path(spark, "interactions_stream_dedup"))
+                                 root or state_path(spark, "interactions_stream_dedup", table_path(folder, "interactions")))
 
 
 REVIEW_STREAM_UPSERT_SQL = f"""WITH {CURRENT_REVIEWS_CTE}

@@ -8,6 +8,7 @@ local session without that setting gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import time
@@ -19,13 +20,15 @@ from pyspark.sql import SparkSession
 OUTPUT_DIR_CONF = "spark.revmine.outputDir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "revmine", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app_name: str = "revmine", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE on, no web UI."""
+    """A session with the settings the jobs assume: UTC, AQE on, no web UI.
+
+    Without ``shuffle_partitions`` the cluster's own setting holds.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -33,6 +36,8 @@ def build_session(master: str = "local[*]", app_name: str = "revmine", shuffle_p
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -64,11 +69,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables, reports and stream state.
 
-    ``spark.revmine.outputDir`` wins; otherwise a folder beside the checkpoints.
+    ``spark.revmine.outputDir`` wins; otherwise a folder in ``spark.checkpoint.dir``
+    that stays the same from session to session, so that jobs find their state again.
     """
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if shared:
+        return f"{shared.rstrip('/')}/revmine-output"
     root = checkpoint_root(spark).rstrip("/")
     return root + "-output"
 
@@ -78,6 +87,18 @@ def job_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark)] + [p.strip("/") for p in parts])
 
 
+def state_path(spark: SparkSession, name: str, source: str) -> str:
+    """Where job ``name`` keeps its state about the table at ``source``.
+
+    Each source has a state of its own. A table that is a single file gets a new
+    one when the file is replaced; a folder keeps its state as files are added.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(source)
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    version = str(status.getModificationTime()) if status.isFile() else "folder"
+    return job_path(spark, name, hashlib.sha256(f"{status.getPath()} {version}".encode()).hexdigest()[:24])
+
+
 def run_path(spark: SparkSession, name: str, base: str | None = None) -> str:
     """A new folder for one run of a job: ``<base or output root/name>/run-<time>-<id>``.
 

@@ -84,7 +84,7 @@ def tag_businesses(businesses: DataFrame) -> DataFrame:
     per_key = Window.partitionBy("business_id")
     counted = businesses.withColumn("_copies", F.count(F.lit(1)).over(per_key))
     rules = [
-        ("missing_business_id", _nonblank("business_id")),
+        ("missing_business_id", F.length("business_id") > 0),
         ("repeated_business_id", F.col("_copies") == 1),
     ]
     return counted.withColumn(REASON, _first_failure(rules)).drop("_copies")
@@ -120,7 +120,7 @@ def tag_ratings(raw: DataFrame, split: str) -> DataFrame:
     Header lines (``user_id = 'user_id'``) are dropped first. Stars are
     trimmed and must be a plain decimal number within [1, 5].
     """
-    text = F.trim(F.col("stars"))
+    text = F.regexp_replace("stars", r"^\s+|\s+$", "")
     value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
     rows = (
         raw.where(F.coalesce(F.col("user_id") != F.lit("user_id"), F.lit(True)))

@@ -10,6 +10,7 @@ def spark(tmp_path_factory):
     session = build_session(
         master="local[8]",
         app_name="revmine-tests",
+        shuffle_partitions=8,
         extra={
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.revmine.outputDir": str(tmp_path_factory.mktemp("outputs")),

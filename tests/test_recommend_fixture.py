@@ -73,3 +73,15 @@ def test_item_weight_without_co_rater_is_zero(frames):
     w = {(r.user_id, r.business_id, r.other_business_id): r.weight for r in C.item_similarity(*frames).collect()}
     assert w[("u4", "c", "e")] == 0.0
     assert w[("u1", "e", "a")] is None
+
+
+def test_constant_fractional_ratings_have_no_similarity(spark):
+    """Made-up ratings: one user always gives 1.4, and one business gets 4.1 from everyone."""
+    rows = [("flat", f"b{i}", 1.4) for i in range(3)] + [(f"u{k}", f"b{i}", float(1 + (i + k) % 4)) for k in range(7) for i in range(3)]
+    rows += [(f"u{k}", "same", 4.1) for k in range(7)]
+    train = spark.createDataFrame(rows, "user_id string, business_id string, stars double")
+    flat = C.center_ratings(train).where("user_id = 'flat'").collect()
+    assert [r.deviation for r in flat] == [0.0] * 3
+    test = spark.createDataFrame([("flat", "same", 4.0)], "user_id string, business_id string, stars double")
+    assert {r.weight for r in C.item_similarity(train, test).collect()} <= {None, 0.0}
+    assert {r.weight for r in C.user_similarity(train, test).collect()} == {0.0}

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revmine.plans import streaming_jobs as J
+from revmine.session import state_path
 from revmine.sources.tables import read_businesses, read_interactions, read_reviews
 from revmine.streaming.interactions import run_interaction_dedup
 from revmine.streaming.reviews import run_review_stream
@@ -66,3 +67,14 @@ def test_interaction_feed_across_restart(spark, odd, tmp_path):
             run_interaction_dedup(spark, str(source) + "/*", root, max_files_per_trigger=1)
     out = run_interaction_dedup(spark, str(source) + "/*", root, max_files_per_trigger=1)
     assert_same_rows(out, odd, J.INTERACTIONS_STREAM_DEDUP_SQL)
+
+
+def test_state_belongs_to_one_table(spark, tmp_path):
+    """A replaced file and another folder each get a state of their own; an unchanged file keeps its state."""
+    first, second = tmp_path / "a.parquet", tmp_path / "b.parquet"
+    for path in (first, second):
+        path.write_bytes(b"x")
+    own = state_path(spark, "job", str(first))
+    assert own == state_path(spark, "job", str(first)) != state_path(spark, "job", str(second))
+    os.utime(first, (1, 1))
+    assert own != state_path(spark, "job", str(first))
