@@ -14,8 +14,8 @@ The cuts are chosen so that every supported split pattern also splits there:
 * between a letter and an ASCII punctuation mark other than the apostrophe.
 
 A text holding any white space outside ASCII is given to the tokenizer whole.
-Words are told apart by 64-bit hashes; with the two million words that a table
-holds, two of them share a hash with a probability of about 1e-7.
+Words are told apart by 64-bit hashes; with the million words that a table
+holds, two of them share a hash with a probability of about 3e-8.
 """
 
 from __future__ import annotations
@@ -113,7 +113,7 @@ class WordCodec:
     it holds ``room`` words.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]], bare: bool = False, room: int = 2_000_000):
+    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]], bare: bool = False, room: int = 1_000_000):
         self.encode, self.bare, self.room = encode, bare, room
         self.slots = 1 << (2 * room - 1).bit_length()
         self.clear()
