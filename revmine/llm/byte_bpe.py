@@ -15,7 +15,6 @@ used up the pieces it needs.
 from __future__ import annotations
 
 import base64
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -213,23 +212,30 @@ def decode_ids(encoded: DataFrame, ranks: bytes, id: str = "doc_id", ids: str =
     return rows.mapInArrow(decode, f"id {encoded.schema[id].dataType.simpleString()}, ids binary, decoded binary").withColumnRenamed("id", id)
 
 
+def round_trip(docs: DataFrame, ranks: bytes, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Encode every text and decode its ids at once: ``id``, ids and decoded (both binary)."""
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = shared_encoder(ranks)
+        for batch in batches:
+            data, offsets = utf8(batch.column(1))
+            for a, b in steps(offsets):
+                ids, at = coder.codec(data, offsets[a : b + 1])
+                parts = [ids[i:j] for i, j in zip(at[:-1], at[1:], strict=True)]
+                columns = [pa.array([x.tobytes() for x in parts], pa.binary()), pa.array([coder.decode(x).tobytes() for x in parts], pa.binary())]
+                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], *columns], names=["id", "ids", "decoded"])
+
+    rows = docs.select(F.col(id).alias("id"), filled(text).alias("text"))
+    return rows.mapInArrow(both, f"id {docs.schema[id].dataType.simpleString()}, ids binary, decoded binary").withColumnRenamed("id", id)
+
+
 def encoding_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode all documents, decode them again, and give the digest of both, to compare runs and machines."""
     with open(tokenizer_path("byte_bpe_multi_50k.tiktoken", tokenizer_dir), "rb") as f:
-        ranks = f.read()
-
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, decoded = batch.column(1).to_pylist(), batch.column(2).to_pylist()
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    pa.array([len(x) // 4 for x in ids], pa.int64()),
-                    pa.array([hashlib.sha256(x).hexdigest() for x in ids]),
-                    pa.array([hashlib.sha256(x).hexdigest() for x in decoded]),
-                ],
-                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-            )
-
-    coded = decode_ids(encode_texts(read_documents(spark, folder), ranks), ranks)
-    return coded.mapInArrow(digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+        coded = round_trip(read_documents(spark, folder), f.read())
+    return coded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -16,7 +16,6 @@ only the rest is packed.
 from __future__ import annotations
 
 import uuid
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -200,12 +199,7 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     with open(tokenizer_path("word_bpe_49k.json", tokenizer_dir), encoding="utf-8") as f:
         packed = pack_documents(docs, f.read(), end=2)
 
-    def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = pa.array([zlib.crc32(x) for x in batch.column(3).to_pylist()], pa.int64())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], sums, *batch.columns[4:]], names=[*batch.schema.names[:3], "ids_crc32", *batch.schema.names[4:]])
-
-    return packed.mapInArrow(checksums, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def packing_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,6 @@ tells a stored key from a foreign one.
 from __future__ import annotations
 
 import uuid
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -203,10 +202,6 @@ def shard_contents(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     path = f"{checkpoint_root(spark)}/token-shards-{uuid.uuid4().hex}"
     write_token_shards(read_documents(spark, folder), path, tokenizer, end=2)
 
-    def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(2).to_pylist()
-            sums = [pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array([zlib.crc32(x) for x in ids], pa.int64())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *sums], names=["doc_id", "start", "n_tokens", "ids_crc32"])
-
-    return read_token_shards(spark, path).mapInArrow(checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return read_token_shards(spark, path).select(
+        F.col("key").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )

@@ -119,6 +119,7 @@ def test_byte_bpe_is_exact(docs, texts, empty):
     rows = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, ranks), ranks).collect()
     assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in rows} == {i: library.encode_ordinary(t or "") for i, t in enumerate(texts)}
     assert {r.doc_id: bytes(r.decoded).decode() for r in rows} == {i: t or "" for i, t in enumerate(texts)}
+    assert sorted(map(tuple, byte_bpe.round_trip(docs, ranks).collect())) == sorted(map(tuple, rows))
     assert byte_bpe.encode_texts(empty, ranks).count() == 0
     merges = byte_bpe.Merges(table)
     grown = byte_bpe.PrefixEncoder(merges, b"inter")
