@@ -22,6 +22,7 @@ other, by refining the classes of equal bytes before the anchors.
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
@@ -131,15 +132,15 @@ def merge_runs(runs: list[tuple[list[bytes], list[int]]]) -> Iterator[tuple[int,
 
 
 def coded_runs(found: dict[int, dict[tuple[bytes, bytes], list[tuple[int, int, int]]]]) -> Iterator[dict]:
-    """The sorted, front-coded run of each bucket."""
+    """The sorted, front-coded run of each bucket, its bytes compressed for the shuffle."""
     for bucket, suffixes in found.items():
         order = sorted(suffixes)
         shared = [0, *(shared_prefix(a[0], b[0]) for a, b in zip(order, order[1:]))]
         refs = [ref for key in order for ref in suffixes[key]]
         tails = [key[0][n:] for key, n in zip(order, shared, strict=True)]
         yield {
-            "bucket": bucket, "shared": np.array(shared, np.uint32).tobytes(), "ends": np.cumsum([len(t) for t in tails], dtype=np.uint32).tobytes(), "tails": b"".join(tails),
-            "heads": b"".join(key[1] for key in order), "befores": np.array([len(key[1]) for key in order], np.uint32).tobytes(), "copies": np.array([len(suffixes[key]) for key in order], np.uint32).tobytes(),
+            "bucket": bucket, "shared": np.array(shared, np.uint32).tobytes(), "ends": np.cumsum([len(t) for t in tails], dtype=np.uint32).tobytes(), "tails": zlib.compress(b"".join(tails), 1),
+            "heads": zlib.compress(b"".join(key[1] for key in order), 1), "befores": np.array([len(key[1]) for key in order], np.uint32).tobytes(), "copies": np.array([len(suffixes[key]) for key in order], np.uint32).tobytes(),
             **{name: np.array([r[k] for r in refs], np.int64).tobytes() for k, name in enumerate(("ids", "prints", "places"))},
         }
 
@@ -152,14 +153,15 @@ class Bucket:
 
     def add(self, row: dict) -> None:
         shared, ends, befores, copies = (np.frombuffer(row[x], np.uint32).tolist() for x in ("shared", "ends", "befores", "copies"))
+        tails, heads = zlib.decompress(row["tails"]), zlib.decompress(row["heads"])
         strings, last, begin = [], b"", 0
         for n, end in zip(shared, ends, strict=True):
-            last = last[:n] + row["tails"][begin:end]
+            last = last[:n] + tails[begin:end]
             strings.append(last)
             begin = end
         at = np.cumsum([0, *befores]).tolist()
         self.runs.append((strings, shared))
-        self.heads.append([row["heads"][a:b] for a, b in zip(at[:-1], at[1:], strict=True)])
+        self.heads.append([heads[a:b] for a, b in zip(at[:-1], at[1:], strict=True)])
         refs = np.stack([np.frombuffer(row[x], np.int64) for x in ("ids", "prints", "places")], axis=1)
         self.refs.append((np.cumsum([0, *copies]), refs))
 
