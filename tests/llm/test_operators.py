@@ -209,6 +209,18 @@ def test_licences(spark, empty):
     assert licences.scan_licences(empty, known).count() == 0
 
 
+def test_whole_licences(spark):
+    texts = dict(licences.known_licences())
+    isc = licences.ISC.replace("provided that the above copyright notice", "provided that the above\ncopyright notice")
+    bsd = "Copyright 2020, Someone\nAll rights reserved.\n\n" + re.sub(r"(?m)^\d\. ", "* ", texts["BSD-3-Clause"]).replace("of the copyright holder nor", "of Some Company nor")
+    gpl = texts["GPL-2.0-only"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA")
+    apache = " ".join(texts["Apache-2.0"].partition("END OF TERMS")[0].split())
+    want = {"ISC": isc, "BSD-3-Clause": bsd, "GPL-2.0-only": gpl, "Apache-2.0": apache, "MPL-2.0": texts["MPL-2.0"], "GPL-3.0-only": texts["GPL-3.0-only"]}
+    known = spark.createDataFrame(licences.known_licences(), "licence string, text string")
+    got = licences.scan_licences(spark.createDataFrame(list(want.items()), "doc_id string, text string"), known).collect()
+    assert {r.doc_id: (r.licences, r.whole_text) for r in got} == {x: ([x], True) for x in want}
+
+
 def test_toxicity_on_held_out_rows(spark, empty):
     """Made-up texts; insults are the sign of the toxic ones."""
     chance = random.Random(4)
