@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from revmine.llm import byte_bpe, edit_fingerprint, licences, packing, token_shards, toxicity, url_filter
 from revmine.llm.components import components
+from revmine.llm.edited_copies import edited_copies, word_edits
 from revmine.llm.exact_dedup import exact_duplicates
 from revmine.llm.ngram_jaccard import similar_documents
 from revmine.llm.suffix_dedup import without_repeats
@@ -187,6 +188,36 @@ def test_fingerprints_follow_edits(docs, texts, empty):
     assert edit_fingerprint.with_fingerprint(empty, "text", "p").count() == 0
 
 
+def test_word_edits():
+    chance = random.Random(4)
+    for _ in range(300):
+        a, b = ([chance.choice("xyz") for _ in range(chance.randrange(0, 12))] for _ in range(2))
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+        assert word_edits(a, b, 12) == row[-1]
+        assert word_edits(a, b, row[-1] - 1) is None or a == b
+
+
+def test_edited_copies_are_found(spark):
+    chance = random.Random(5)
+    words = ["".join(chance.choice("abcdefghijklmnoprstuvw") for _ in range(chance.randrange(2, 9))) for _ in range(3000)]
+    rows, want = [(1000, ""), (1001, None)], {}
+    for i in range(40):
+        text = [chance.choice(words) for _ in range(chance.randrange(60, 3000))]
+        rows.append((3 * i, " ".join(text)))
+        for k in (1, 2):
+            at = len(text) * (k + 1) // 4
+            copy = [*text[:at], *(chance.choice(words) for _ in range(len(text) // 25)), *text[at + len(text) // 30 :]]
+            rows.append((3 * i + k, " ".join(copy)))
+        want |= dict.fromkeys(range(3 * i, 3 * i + 3), 3 * i)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    prints = edit_fingerprint.with_fingerprint(docs, "text", "p").select("doc_id", "p")
+    assert {r.doc_id: r.copy_group for r in edited_copies(docs, prints).collect()} == want
+
+
 def test_url_verdicts(spark):
     urls = ["https://WWW.a.com/x/1?q#f", "http://a.com", "ftp://b.a.com/x/y", None, "no scheme", "https://c.org/bad/9", "https://c.org/good/9"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
