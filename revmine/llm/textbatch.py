@@ -8,6 +8,7 @@ partition holds.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revmine.session import ship_package
+from revmine.session import checkpoint_root, ship_package
 
 #: Bytes of text that a vectorised step handles at once. One longer text is handled alone.
 STEP_BYTES = 500_000
@@ -27,6 +28,17 @@ def read_documents(spark: SparkSession, folder: str, name: str = "documents") ->
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows as a table in the checkpoint folder and read them from there.
+
+    Like a checkpoint, this cuts the lineage and survives lost executors, but the
+    rows are computed once instead of twice, and are compressed.
+    """
+    path = f"{checkpoint_root(rows.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def filled(text: str) -> Column:
     """A text column with null as the empty text."""
     return F.coalesce(F.col(text).cast("string"), F.lit(""))
