@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revmine.llm import context_tree, hard_negatives
-from revmine.llm.context_tree import DEPTH, TAIL, text_probabilities
+from revmine.llm.context_tree import DEPTH, text_probabilities
 from revmine.llm.filter_audit import filter_interactions, filter_orders
 
 SCHEMA = "doc_id long, text string, source string, n long, word string, part string"
@@ -123,24 +123,23 @@ def test_pages_out_of_reach_are_skipped():
     assert skipped > 1_500  # of 10,000
 
 
-def tree_scores(learnt, tokens):
-    """The log10 probability of each token by a context tree kept in dictionaries."""
+def tree_scores(learnt, texts):
+    """The log10 probability of each text by a context tree kept in dictionaries."""
     counts = [defaultdict(lambda: [0, 0]) for _ in range(DEPTH + 1)]
 
-    def decisions(token):
-        tail, word = token
-        data = tail + b" " + word + b" "
-        for i in range(len(tail) + 1, len(data)):
-            context, node = tuple(data[i - k] if i >= k else 32 for k in range(1, DEPTH + 1)), 1
+    def decisions(text):
+        data = b"\n" * DEPTH + text.encode() + b"\n"
+        for i in range(DEPTH, len(data)):
+            context, node = tuple(data[i - k] for k in range(1, DEPTH + 1)), 1
             for k in range(7, -1, -1):
                 bit = data[i] >> k & 1
                 yield context, node, bit
                 node = 2 * node + bit
 
-    for token, n in learnt.items():
-        for context, node, bit in decisions(token):
+    for text in learnt:
+        for context, node, bit in decisions(text):
             for depth in range(DEPTH + 1):
-                counts[depth][context[:depth], node][bit] += n
+                counts[depth][context[:depth], node][bit] += 1
     estimate = lambda a, b: math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
     weighted, stops = {key: estimate(*n) for key, n in counts[DEPTH].items()}, [{}] * (DEPTH + 1)
     for depth in range(DEPTH - 1, -1, -1):
@@ -151,9 +150,9 @@ def tree_scores(learnt, tokens):
         weighted = {key: np.logaddexp(w, deeper[key]) - math.log(2) for key, w in own.items()}
         stops[depth] = {key: 1 / (1 + math.exp(min(deeper[key] - w, 700))) for key, w in own.items()}
 
-    def score(token):
+    def score(text):
         total = 0.0
-        for context, node, bit in decisions(token):
+        for context, node, bit in decisions(text):
             chance, rest = 0.0, 1.0
             for depth in range(DEPTH + 1):
                 key = (context[:depth], node)
@@ -163,24 +162,24 @@ def tree_scores(learnt, tokens):
             total += math.log10(chance)
         return total
 
-    return {token: score(token) for token in tokens}
+    return [score(text) for text in texts]
 
 
 def test_context_tree_matches_dictionaries(docs, texts, monkeypatch):
     monkeypatch.setattr(context_tree, "CHUNK", 3_000)
-    monkeypatch.setattr(context_tree, "TOKENS", 50)
-    words = [[*re.findall(r"[^\x20\x09-\x0D]+", lower(t)), "\n"] for t in texts]
-    tokens = [[(a.encode()[-TAIL:], b.encode()) for a, b in zip(["\n", *w], w, strict=False)] for w in words]
+    monkeypatch.setattr(context_tree, "PART", 9_000)
+    words = [re.findall(r"[^\x20\x09-\x0D]+", lower(t)) for t in texts]
     learn = [i for i in range(len(texts)) if i % 3]
-    counts, pairs = Counter(w for i in learn for w in words[i]), Counter(t for i in learn for t in tokens[i])
-    total, scores = sum(counts.values()), tree_scores(pairs, {t for own in tokens for t in own})
+    counts = Counter(w for i in learn for w in [*words[i], "\n"])
+    plain, total = [" ".join(w) for w in words], sum(counts.values())
+    scores = tree_scores([plain[i] for i in learn], plain)
     got = {r.doc_id: r for r in text_probabilities(docs, F.col("doc_id") % 3 != 0).collect()}
     assert got.keys() == set(range(len(texts)))
-    for i, own in enumerate(words):
+    for i, own in enumerate([*w, "\n"] for w in words):
         assert tuple(got[i][1:4]) == (len(own), sum(counts[w] > 0 for w in own), total)
         base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in own)
         assert got[i].base_score == pytest.approx(base, rel=1e-9)
-        assert got[i].score == pytest.approx(sum(scores[t] for t in tokens[i]), rel=1e-7)
+        assert got[i].score == pytest.approx(scores[i], rel=1e-7)
 
 
 def test_context_tree_without_rows(docs):
