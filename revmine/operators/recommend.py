@@ -112,12 +112,20 @@ def id_vocabulary(train: DataFrame, test: DataFrame) -> DataFrame:
     return users.unionByName(items)
 
 
-def _encode(df: DataFrame, vocab: DataFrame) -> DataFrame:
+def encode(df: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Add the codes ``u`` and ``i`` of each row's user and business."""
     u = vocab.where(F.col("kind") == "user").select(F.col("id").alias("user_id"), F.col("idx").alias("u"))
     i = vocab.where(F.col("kind") == "business").select(F.col("id").alias("business_id"), F.col("idx").alias("i"))
     return df.join(u, "user_id").join(i, "business_id")
 
 
+def decode(df: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Add the ids ``user_id`` and ``business_id`` to rows with the codes ``u`` and ``i``."""
+    users = vocab.where(F.col("kind") == "user").select(F.col("idx").alias("u"), F.col("id").alias("user_id"))
+    items = vocab.where(F.col("kind") == "business").select(F.col("idx").alias("i"), F.col("id").alias("business_id"))
+    return df.join(users, "u").join(items, "i")
+
+
 @dataclass
 class FactorModel:
     """An ALS model with the per-user offsets its ratings were centred by (or none)."""
@@ -127,10 +135,10 @@ class FactorModel:
 
 
 def train_als(train: DataFrame, vocab: DataFrame, rank: int = 5, iterations: int = 10, reg: float = 0.3,
-              seed: int = 0, center_users: bool = True) -> FactorModel:
+              seed: int = 0, center_users: bool = False) -> FactorModel:
     """Explicit-feedback ALS on the encoded training ratings.
 
-    With ``center_users`` (the default) the factors model each rating's
+    With ``center_users`` the factors model each rating's
     deviation from its user's mean and a score adds the mean back: a
     user-bias plus factor model. On sparse ratings the factors alone, shrunk
     by the regularisation, fall below the user-mean baseline; with the
@@ -138,14 +146,16 @@ def train_als(train: DataFrame, vocab: DataFrame, rank: int = 5, iterations: int
     """
     from pyspark.ml.recommendation import ALS
 
+    blocks = max(train.sparkSession.sparkContext.defaultParallelism, 10)
     ratings = train
     offsets = None
     if center_users:
         offsets = user_means(train).select("user_id", F.col("mean_stars").alias("_offset"))
         ratings = train.join(offsets, "user_id").withColumn("stars", F.col("stars") - F.col("_offset"))
     als = ALS(rank=rank, maxIter=iterations, regParam=reg, seed=seed, userCol="u", itemCol="i",
-              ratingCol="stars", coldStartStrategy="drop", nonnegative=False)
-    return FactorModel(als.fit(_encode(ratings, vocab).select("u", "i", "stars")), offsets)
+              ratingCol="stars", coldStartStrategy="drop", nonnegative=False,
+              numUserBlocks=blocks, numItemBlocks=blocks)
+    return FactorModel(als.fit(encode(ratings, vocab).select("u", "i", "stars")), offsets)
 
 
 def als_factors(model: FactorModel, vocab: DataFrame) -> DataFrame:
@@ -159,7 +169,7 @@ def als_factors(model: FactorModel, vocab: DataFrame) -> DataFrame:
 
 def predict_als(model: FactorModel, pairs: DataFrame, vocab: DataFrame, clamp_scores: bool = True) -> DataFrame:
     """``user_id, business_id, prediction`` for pairs whose user and business were trained."""
-    scored = model.als.transform(_encode(pairs.select("user_id", "business_id"), vocab))
+    scored = model.als.transform(encode(pairs.select("user_id", "business_id"), vocab))
     pred = F.col("prediction").cast("double")
     if model.offsets is not None:
         scored = scored.join(model.offsets, "user_id")

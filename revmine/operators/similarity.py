@@ -89,6 +89,12 @@ def minhash_signatures(pairs: DataFrame, set_col: str = "business_id", member_co
     )
 
 
+def with_coefficients(df: DataFrame, column: str, source: DataFrame) -> DataFrame:
+    """Record on ``column`` the hash coefficients that a column of ``source`` was made with, as its metadata."""
+    known = next((f.metadata for f in source.schema if "minhash" in f.metadata), None)
+    return df.withMetadata(column, {"minhash": known["minhash"]}) if known else df
+
+
 def lsh_bands(signatures: DataFrame, set_col: str = "business_id", bands: int = 20, rows: int = 2) -> DataFrame:
     """``set_col, band, bucket``: band b is the slice of ``rows`` values from ``b * rows``.
 
@@ -96,9 +102,10 @@ def lsh_bands(signatures: DataFrame, set_col: str = "business_id", bands: int =
     exactly when they agree on the whole band.
     """
     sliced = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.slice("signature", b * rows + 1, rows))
-    return signatures.select(set_col, F.posexplode(sliced).alias("band", "bucket")).select(
+    banded = signatures.select(set_col, F.posexplode(sliced).alias("band", "bucket")).select(
         set_col, F.col("band").cast("int"), "bucket"
     )
+    return with_coefficients(banded, "bucket", signatures)
 
 
 def lsh_candidates(buckets: DataFrame, set_col: str = "business_id", cell_rows: int = 2000) -> DataFrame:
@@ -108,9 +115,10 @@ def lsh_candidates(buckets: DataFrame, set_col: str = "business_id", cell_rows:
     helper, so a bucket holding many sets is spread over many tasks.
     """
     pairs = pairs_within_groups(buckets, ["band", "bucket"], set_col, cell_rows=cell_rows)
-    return pairs.select(
+    found = pairs.select(
         F.col("member_1").alias(f"{set_col}_1"), F.col("member_2").alias(f"{set_col}_2")
     ).distinct()
+    return with_coefficients(found, f"{set_col}_2", buckets)
 
 
 def jaccard(cands: DataFrame, pairs: DataFrame, set_col: str = "business_id", member_col: str = "user_id") -> DataFrame:
@@ -130,11 +138,12 @@ def jaccard(cands: DataFrame, pairs: DataFrame, set_col: str = "business_id", me
         .groupBy(a, b)
         .agg(F.count(F.lit(1)).alias("_shared"))
     )
-    return (
+    scored = (
         shared.join(sizes.select(F.col(set_col).alias(a), F.col("_n").alias("_n1")), a)
         .join(sizes.select(F.col(set_col).alias(b), F.col("_n").alias("_n2")), b)
         .select(a, b, (F.col("_shared") / (F.col("_n1") + F.col("_n2") - F.col("_shared"))).alias("similarity"))
     )
+    return with_coefficients(scored, "similarity", cands)
 
 
 def similar_items(pairs: DataFrame, threshold: float = 0.5, bands: int = 20, rows: int = 2, seed: int = 0,
@@ -151,9 +160,10 @@ def minhash_estimates(cands: DataFrame, signatures: DataFrame, set_col: str = "b
     left = signatures.select(F.col(set_col).alias(f"{set_col}_1"), F.col("signature").alias("_s1"))
     right = signatures.select(F.col(set_col).alias(f"{set_col}_2"), F.col("signature").alias("_s2"))
     agree = F.size(F.filter(F.zip_with("_s1", "_s2", lambda x, y: x == y), lambda e: e))
-    return cands.join(left, f"{set_col}_1").join(right, f"{set_col}_2").select(
+    estimated = cands.join(left, f"{set_col}_1").join(right, f"{set_col}_2").select(
         f"{set_col}_1", f"{set_col}_2", (agree / F.size("_s1")).alias("estimate")
     )
+    return with_coefficients(estimated, "estimate", signatures)
 
 
 def exact_similarity_join(pairs: DataFrame, threshold: float = 0.5, set_col: str = "business_id",

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revmine.operators import recommend as C
+from revmine.operators.model_selection import select_regularisation
+from revmine.operators.recommendations import top_unrated
 from revmine.plans.ingest_jobs import CLEAN_RATINGS_CTE
 from revmine.session import checkpoint_root, run_path
 from revmine.sources import sinks
@@ -72,6 +74,27 @@ def als_rmse(spark: SparkSession, folder: str) -> DataFrame:
     return C.prediction_error(preds, test)
 
 
+def recommend_businesses(spark: SparkSession, folder: str, k: int = 10, output: str | None = None) -> DataFrame:
+    """For every user, the k businesses not rated yet that the factorisation scores highest; written as a table."""
+    train = _ratings(spark, folder)[0]
+    vocab = C.id_vocabulary(train, train).checkpoint()
+    model = C.train_als(train, vocab, RANK, ITERATIONS, REG, SEED)
+    rated = C.encode(train, vocab).select("u", "i")
+    best = C.decode(top_unrated(model.als.userFactors, model.als.itemFactors, rated, k), vocab)
+    path = output or run_path(spark, "recommend_businesses")
+    best.select("user_id", F.col("rank").cast("int").alias("rank"), "business_id", "score").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def als_model_selection(spark: SparkSession, folder: str, regularisations: tuple[float, ...] = (0.2, 0.3), folds: int = 5,
+                        output: str | None = None) -> DataFrame:
+    """Validation and test error for each regularisation; the model of the best by validation is saved."""
+    train, test = _ratings(spark, folder)
+    vocab = C.id_vocabulary(train, test).checkpoint()
+    path = output or run_path(spark, "als_model_selection")
+    return select_regularisation(train, test, vocab, list(regularisations), folds, path, rank=RANK, iterations=ITERATIONS, seed=SEED)
+
+
 def user_mean_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Number of ratings and mean rating of each training user."""
     return C.user_means(_ratings(spark, folder)[0])

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revmine.operators import categories
 from revmine.operators import reviews as R
 from revmine.session import run_path
 from revmine.sources import sinks
-from revmine.sources.tables import read_businesses, read_reviews
+from revmine.sources.tables import read_businesses, read_json_lines, read_reviews
 
 # Current reviews in SQL: the latest delivery of each review_id.
 CURRENT_REVIEWS_CTE = """
@@ -27,6 +28,12 @@ def _current(spark: SparkSession, folder: str) -> DataFrame:
     return R.current_reviews(read_reviews(spark, folder))
 
 
+def category_ranking(spark: SparkSession, reviews_path: str, businesses_path: str) -> DataFrame:
+    """Business categories ranked by mean review stars, from JSON-lines exports; a malformed line fails the job."""
+    means = categories.category_means(read_json_lines(spark, reviews_path, "reviews"), read_json_lines(spark, businesses_path, "businesses"))
+    return categories.rank_categories(means)
+
+
 def count_useful_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Current reviews with at least one useful vote."""
     return R.count_useful_reviews(_current(spark, folder))

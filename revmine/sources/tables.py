@@ -62,15 +62,14 @@ def read_json_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
 def read_csv_export(spark: SparkSession, path: str, name: str) -> DataFrame:
     """CSV export of ``interactions`` or a rating file, with a header line.
 
-    The first header line is skipped by the reader; header lines repeated
-    where exports were concatenated are later dropped by the cleaning steps.
-    Values stay text until cast (ratings are parsed by the rating cleaner).
+    Columns are found by their names in the header, in any order; others are
+    ignored. A value may be quoted, with quotes doubled inside, and may then hold
+    commas and line breaks. The first header line is skipped by the reader; header
+    lines repeated where exports were concatenated are later dropped by the
+    cleaning steps. Values stay text until cast (ratings are parsed by the rating
+    cleaner). As values may span lines, a file isn't split over tasks: export
+    large tables as several files.
     """
-    return (
-        spark.read.schema(TABLE_SCHEMAS[name])
-        .option("header", True)
-        .option("mode", "FAILFAST")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    options = {"header": True, "mode": "FAILFAST", "multiLine": True, "quote": '"', "escape": '"',
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    return spark.read.options(**options).csv(path).select(*TABLE_SCHEMAS[name].fieldNames())
