@@ -28,14 +28,14 @@ def read_documents(spark: SparkSession, folder: str, name: str = "documents") ->
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
+def stored(rows: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write rows as a table in the checkpoint folder and read them from there.
 
     Like a checkpoint, this cuts the lineage and survives lost executors, but the
     rows are computed once instead of twice, and are compressed.
     """
     path = f"{checkpoint_root(rows.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
