@@ -31,9 +31,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revmine.llm.textbatch import filled, mixed, read_documents, steps, utf8
+from revmine.llm.textbatch import filled, mixed, packed_length, packed_texts, read_documents, steps, unpacked
 from revmine.llm.wordcodec import POWERS
-from revmine.session import checkpoint_root
+from revmine.session import checkpoint_root, ship_package
 
 GRAM = 64
 #: Suffixes that meet in one bucket, on average, and bytes that a task collects before it writes its runs.
@@ -198,14 +198,15 @@ class Bucket:
 
 
 def repeated_stretches(texts: DataFrame, length: int) -> DataFrame:
-    """For each text (id, print) with repeated passages: the stretches they cover, as starts and ends."""
+    """For each packed text (id, print) with repeated passages: the stretches they cover, as starts and ends."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = utf8(batch.column(2))
-            for a, b in steps(offsets):
-                at = offsets[a : b + 1] - offsets[a]
-                place, key, _, _ = anchors(data[offsets[a] : offsets[b]], at, length)
+            packed = batch.column(2).to_pylist()
+            for a, b in steps(np.cumsum([0, *map(packed_length, packed)])):
+                own = [unpacked(x) for x in packed[a:b]]
+                at = np.cumsum([0, *map(len, own)])
+                place, key, _, _ = anchors(np.frombuffer(b"".join(own), np.uint8), at, length)
                 row = np.searchsorted(at, place, side="right") - 1
                 order = np.lexsort((key, row))
                 row, key = row[order], key[order]
@@ -223,12 +224,10 @@ def repeated_stretches(texts: DataFrame, length: int) -> DataFrame:
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = defaultdict(lambda: defaultdict(list)), 0
         for batch in batches:
-            data, offsets = utf8(batch.column(2))
-            for i, (id, print_, alive) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(3), strict=True)):
-                text = data[offsets[i] : offsets[i + 1]]
-                place, key, first, last = anchors(text, np.array([0, len(text)]), length)
+            for id, print_, packed, alive in zip(*(batch.column(k).to_pylist() for k in range(3)), batch.column(3), strict=True):
+                text = unpacked(packed)
+                place, key, first, last = anchors(np.frombuffer(text, np.uint8), np.array([0, len(text)]), length)
                 kept = np.isin(key.view(np.int64), alive.values.to_numpy())
-                text = text.tobytes()
                 for at, bucket, low, high in zip(place[kept].tolist(), (key[kept] % np.uint64(buckets)).tolist(), first[kept].tolist(), last[kept].tolist(), strict=True):
                     found[bucket][text[at : high + length], text[low:at]].append((id, print_, at))
                     size += length + 100
@@ -270,15 +269,25 @@ def without_repeats(docs: DataFrame, length: int = 200, id: str = "doc_id", text
     its row in the result.
     """
     checkpoint_root(docs.sparkSession)
-    rows = docs.select(F.coalesce(F.col(id).cast("long"), F.lit(-(1 << 63))).alias("id"), F.crc32(filled(text).cast("binary")).alias("print"), filled(text).alias("text"), F.col(id).isNull().alias("unnamed"), F.struct(F.lit(0).alias("_"), *carry).alias("carried"))
-    stretches = repeated_stretches(rows.select("id", "print", "text").dropDuplicates(["id", "print"]), length)
+    ship_package(docs.sparkSession)
+    name, content = F.col(id).cast("long"), filled(text)
+    # 96 bits tell documents apart, with or without an id
+    rows = docs.select(F.xxhash64(name, content).alias("id"), F.crc32(content.cast("binary")).alias("print"), name.alias("name"), F.struct(F.lit(0).alias("_"), *carry).alias("carried"), content.alias("text"))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], packed_texts(batch.column(4))], names=batch.schema.names)
+
+    carried = f"carried {rows.schema['carried'].dataType.simpleString()}"
+    rows = rows.mapInArrow(pack, f"id long, print long, name long, {carried}, text binary")
+    once = rows.select("id", "print", "text").dropDuplicates(["id", "print"])
+    stretches = repeated_stretches(once, length)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = utf8(batch.column(1))
             out = []
-            for i, found in enumerate(batch.column(2).to_pylist()):
-                own = data[offsets[i] : offsets[i + 1]]
+            for packed, found in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+                own = np.frombuffer(unpacked(packed), np.uint8)
                 change = np.zeros(len(own) + 2, np.int64)
                 if found:
                     np.add.at(change, [x["first"] + 1 for x in found], 1)
@@ -289,8 +298,8 @@ def without_repeats(docs: DataFrame, length: int = 200, id: str = "doc_id", text
             columns = [pa.array([x[k] for x in out], pa.int64() if k < 3 else pa.binary()) for k in range(4)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns, batch.column(3)], names=["id", "n_bytes", "n_removed", "n_spans", "kept", "carried"])
 
-    joined = rows.join(stretches, ["id", "print"], "left").select(F.when(~F.col("unnamed"), F.col("id")).alias("id"), "text", "stretches", "carried")
-    out = joined.mapInArrow(cut, f"id long, n_bytes long, n_removed long, n_spans long, kept binary, carried {rows.schema['carried'].dataType.simpleString()}")
+    joined = rows.join(stretches, ["id", "print"], "left").select("name", "text", "stretches", "carried")
+    out = joined.mapInArrow(cut, f"id long, n_bytes long, n_removed long, n_spans long, kept binary, {carried}")
     return out.select(F.col("id").alias(id), "n_bytes", "n_removed", "n_spans", "kept", *(["carried"] if carry else []))
 
 
