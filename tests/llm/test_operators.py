@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -66,6 +67,21 @@ def test_exact_duplicates(docs, texts, empty):
     assert exact_duplicates(empty).count() == 0
 
 
+def test_exact_duplicates_of_a_hot_text(spark):
+    """Half of all rows share one text, and all texts share their start."""
+    head = "the same start of every text, longer than a sort key "
+    docs = spark.range(3000).select(F.when(F.col("id") % 5 != 4, F.col("id")).alias("doc_id"), F.concat(F.lit(head), F.when(F.col("id") % 2 == 0, "").otherwise((F.col("id") % 700).cast("string"))).alias("text"))
+    groups = {}
+    for r in docs.collect():
+        groups.setdefault(r.text, []).append(r.doc_id)
+    for keep, best in (("smallest", min), ("largest", max)):
+        got = exact_duplicates(docs, keep=keep).collect()
+        assert len(got) == 3000 and sum(r.kept for r in got) == len(groups)
+        want = {hashlib.sha256(t.encode()).hexdigest(): (best((i for i in ids if i is not None), default=None), len(ids)) for t, ids in groups.items()}
+        assert {(r.text_sha256, r.keep_id, r.group_size) for r in got} == {(t, *x) for t, x in want.items()}
+        assert all(r.doc_id == r.keep_id for r in got if r.kept)
+
+
 def test_components(spark):
     chance = random.Random(1)
     links = [(i, i + 1) for i in range(40)] + [(chance.randrange(100, 200), chance.randrange(100, 200)) for _ in range(60)] + [(300, i) for i in range(301, 340)]
@@ -111,6 +127,18 @@ def test_without_repeats(docs, texts, empty):
     assert without_repeats(empty).count() == 0
 
 
+def test_repeats_in_texts_with_equal_checksums(spark):
+    """Texts without an id, or with the same one, stay apart though their CRC32 agree."""
+    passage = "".join(random.Random(8).choices("abcdefgh ", k=300))
+    short, long = passage + "|", "0" * 150 + passage + "-" * 150
+    ends = [hashlib.sha256(str(i).encode()).hexdigest()[:12] for i in range(300_000)]
+    sums = {zlib.crc32(end.encode(), zlib.crc32(short.encode())): end for end in ends}
+    one, other = next((sums[c], end) for end in ends if (c := zlib.crc32(end.encode(), zlib.crc32(long.encode()))) in sums)
+    for id in (None, 7):
+        rows = without_repeats(spark.createDataFrame([(id, short + one), (id, long + other)], "doc_id long, text string")).collect()
+        assert {(r.doc_id, bytes(r.kept).decode()) for r in rows} == {(id, "|" + one), (id, "0" * 150 + "-" * 150 + other)}
+
+
 def test_byte_bpe_is_exact(docs, texts, empty):
     with open(tokenizer_path("byte_bpe_multi_50k.tiktoken"), "rb") as f:
         ranks = f.read()
