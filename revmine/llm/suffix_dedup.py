@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revmine.llm.textbatch import filled, mixed, packed_length, packed_texts, read_documents, steps, unpacked
+from revmine.llm.textbatch import filled, mixed, packed_length, packed_texts, read_documents, steps, stored, unpacked
 from revmine.llm.wordcodec import POWERS
 from revmine.session import checkpoint_root, ship_package
 
@@ -280,7 +280,7 @@ def without_repeats(docs: DataFrame, length: int = 200, id: str = "doc_id", text
 
     carried = f"carried {rows.schema['carried'].dataType.simpleString()}"
     rows = rows.mapInArrow(pack, f"id long, print long, name long, {carried}, text binary")
-    once = rows.select("id", "print", "text").dropDuplicates(["id", "print"])
+    once = stored(rows.select("id", "print", "text").dropDuplicates(["id", "print"]), "different-texts")
     stretches = repeated_stretches(once, length)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
