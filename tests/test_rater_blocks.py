@@ -10,6 +10,7 @@ def rmse(predict):
 
 USER_BASED = {
     "user_similarity": C.user_similarity,
+    "user_neighbours": C.user_neighbours,
 }
 
 
