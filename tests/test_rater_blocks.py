@@ -11,6 +11,7 @@ def rmse(predict):
 USER_BASED = {
     "user_similarity": C.user_similarity,
     "user_neighbours": C.user_neighbours,
+    "user_cf_all_raters": C.predict_user_cf_all,
 }
 
 
