@@ -13,6 +13,7 @@ USER_BASED = {
     "user_neighbours": C.user_neighbours,
     "user_cf_all_raters": C.predict_user_cf_all,
     "user_cf_all_raters_rmse": rmse(C.predict_user_cf_all),
+    "user_cf_rmse": rmse(C.predict_user_cf),
 }
 
 
