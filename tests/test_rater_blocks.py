@@ -14,6 +14,7 @@ USER_BASED = {
     "user_cf_all_raters": C.predict_user_cf_all,
     "user_cf_all_raters_rmse": rmse(C.predict_user_cf_all),
     "user_cf_rmse": rmse(C.predict_user_cf),
+    "user_cf_predictions": C.predict_user_cf,
 }
 
 
