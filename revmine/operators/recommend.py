@@ -8,7 +8,7 @@ in training.
 User-based filtering compares each test user with the raters of the test
 business, block by block of users (see :mod:`revmine.operators.rater_weights`).
 Item-based filtering compares the test business with the test user's other
-businesses. Their co-rating sums come from joins on the shared business and user.
+businesses. Their co-rating sums come from a join of each user's own ratings.
 
 Item weights are Pearson correlations over co-raters *other than* the active
 user. The moment sums of a business pair are computed once over all
@@ -274,13 +274,13 @@ def _item_terms(train: DataFrame, test: DataFrame) -> DataFrame:
     warm = warm_pairs(train, test)
     mine = train.select("user_id", F.col("business_id").alias("other_business_id"), "stars")
     uj = warm.join(mine, "user_id").where(F.col("other_business_id") != F.col("business_id"))
-    needed = uj.select("business_id", "other_business_id").distinct()
-    x = train.select("business_id", F.col("user_id").alias("_w"), F.col("stars").alias("_x"))
+    # a business has many more raters than a user has ratings, so co-raters are met user by user
+    x = train.select("business_id", F.col("user_id").alias("_w"), F.col("stars").alias("_x")).join(
+        warm.select("business_id").distinct(), "business_id", "left_semi")
     y = train.select(F.col("business_id").alias("other_business_id"), F.col("user_id").alias("_w"),
                      F.col("stars").alias("_y"))
     moments = (
-        needed.join(x, "business_id")
-        .join(y, ["other_business_id", "_w"])
+        x.join(y, "_w").where(F.col("other_business_id") != F.col("business_id"))
         .groupBy("business_id", "other_business_id")
         .agg(
             F.count(F.lit(1)).cast("double").alias("_n0"),
