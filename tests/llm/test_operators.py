@@ -14,8 +14,9 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from revmine.llm import byte_bpe, edit_fingerprint, licences, packing, token_shards, toxicity, url_filter
+from revmine.llm import edited_copies as copies
 from revmine.llm.components import components
-from revmine.llm.edited_copies import edited_copies, word_edits
+from revmine.llm.edited_copies import edited_copies, few_edits, word_edits
 from revmine.llm.exact_dedup import exact_duplicates
 from revmine.llm.ngram_jaccard import similar_documents
 from revmine.llm.suffix_dedup import without_repeats
@@ -229,6 +230,21 @@ def test_word_edits():
         assert word_edits(a, b, row[-1] - 1) is None or a == b
 
 
+def test_few_edits(monkeypatch):
+    rng = random.Random(5)
+    for _ in range(300):
+        a, b = ([rng.choice("abc") for _ in range(rng.randrange(9))] for _ in range(2))
+        most = rng.randrange(5)
+        assert few_edits(a, b, most) == (word_edits(a, b, most) is not None)
+
+    # replaced words and one new passage are told without a search
+    monkeypatch.setattr(copies, "word_edits", None)
+    text = [f"w{i}" for i in range(200)]
+    changed = ["x" if i % 25 == 0 else w for i, w in enumerate(text)]
+    assert few_edits(text, changed, 8)
+    assert few_edits(text, changed[:90] + ["new"] * 5 + changed[90:], 13)
+
+
 def test_edited_copies_are_found(spark):
     chance = random.Random(5)
     words = ["".join(chance.choice("abcdefghijklmnoprstuvw") for _ in range(chance.randrange(2, 9))) for _ in range(3000)]
