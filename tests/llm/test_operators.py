@@ -16,7 +16,7 @@ import corpus_pipeline
 from revmine.llm import byte_bpe, edit_fingerprint, licences, packing, token_shards, toxicity, url_filter
 from revmine.llm import edited_copies as copies
 from revmine.llm.components import components
-from revmine.llm.edited_copies import edited_copies, few_edits, word_edits
+from revmine.llm.edited_copies import edited_copies, few_edits, may_be_copies, word_counts, word_edits
 from revmine.llm.exact_dedup import exact_duplicates
 from revmine.llm.ngram_jaccard import similar_documents
 from revmine.llm.suffix_dedup import without_repeats
@@ -245,6 +245,17 @@ def test_few_edits(monkeypatch):
     assert few_edits(text, changed[:90] + ["new"] * 5 + changed[90:], 13)
 
 
+def test_word_counts_lose_no_copy():
+    rng = random.Random(6)
+    for _ in range(500):
+        a = [rng.choice("abcdefghij") for _ in range(rng.randrange(40))]
+        b = [w for w in a if rng.random() > 0.05] + [rng.choice("xyz") for _ in range(rng.randrange(3))]
+        if few_edits(a, b, 10 * max(len(a), len(b)) // 100):
+            assert may_be_copies(word_counts(a), word_counts(b), 90)
+    one, other = ([f"{x}{i}" for i in range(300)] for x in "ab")
+    assert not may_be_copies(word_counts(one), word_counts(other), 90)
+
+
 def test_edited_copies_are_found(spark):
     chance = random.Random(5)
     words = ["".join(chance.choice("abcdefghijklmnoprstuvw") for _ in range(chance.randrange(2, 9))) for _ in range(3000)]
